@@ -59,3 +59,8 @@ def instant_literal(wall: str, offset_hours: int = LOAD_CLOCK_OFFSET_HOURS) -> C
     """The instant whose wall time at UTC+offset_hours is ``wall``."""
     micros = F.unix_micros(F.to_timestamp(F.lit(wall + f"+{offset_hours:02d}:00"), "yyyy-MM-dd HH:mm:ssXXX"))
     return F.timestamp_micros(micros)
+
+
+def ntz_value(value) -> Column:
+    """A timestamp_ntz literal from a Python datetime, read as wall time (no zone conversion)."""
+    return F.to_timestamp_ntz(F.lit(value.isoformat(sep=" ")))
