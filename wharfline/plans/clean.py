@@ -63,7 +63,7 @@ def merge_source(entity: Entity, winners: DataFrame) -> DataFrame:
     return last.unionByName(nulls)
 
 
-def apply_cycles(entity: Entity, target: DataFrame, raw_delta: DataFrame) -> CleanBatch:
+def apply_cycles(entity: Entity, target: DataFrame, raw_delta: DataFrame, target_empty: bool = False) -> CleanBatch:
     """Merge the raw rows of one or more cycles into the clean table."""
     winners = cycle_winners(entity, raw_delta)
     source = merge_source(entity, winners)
@@ -75,13 +75,13 @@ def apply_cycles(entity: Entity, target: DataFrame, raw_delta: DataFrame) -> Cle
         "load_row_number",
         F.col("request_id").asc_nulls_first(),
     ]
-    state = merge_upsert(target, source, entity.key, update, entity.id_col, order)
+    state = merge_upsert(target, source, entity.key, update, entity.id_col, order, target_empty=target_empty)
     return CleanBatch(state=state, winners=winners, changed=source)
 
 
 def clean_table(entity: Entity, raw: DataFrame) -> DataFrame:
     """The clean table after all cycles of ``raw``, built in one pass."""
-    return apply_cycles(entity, empty_clean(raw.sparkSession, entity), raw).state
+    return apply_cycles(entity, empty_clean(raw.sparkSession, entity), raw, target_empty=True).state
 
 
 def public_clean(entity: Entity, clean: DataFrame) -> DataFrame:
