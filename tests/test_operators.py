@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from wharfline.operators.changes import net_changes
-from wharfline.operators.components import connected_components
+from wharfline.operators.components import connected_components, link_components
 from wharfline.operators.latest import latest_per_key
 from wharfline.operators.merge import merge_upsert
 from wharfline.operators.ordinal import with_ordinal
@@ -73,3 +73,10 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "node long, token string")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == want
+
+
+def test_a_chain_of_a_thousand_is_one_component(spark):
+    order = random.Random(3).sample(range(1000), 1000)
+    links = spark.createDataFrame(list(zip(order, order[1:], strict=False)) + [(5, 5), (2000, 2001), (2001, 2000)], "a long, b long")
+    got = {r.node: r.component for r in link_components(links).collect()}
+    assert got == {n: 0 for n in range(1000)} | {2000: 2000, 2001: 2000}
