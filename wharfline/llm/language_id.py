@@ -22,7 +22,7 @@ from wharfline.llm.batches import slices, text_bytes
 from wharfline.operators.ordinal import checkpoint_dir
 
 #: Texts that a model is fitted on at most, drawn by their id's hash.
-FIT_ROWS = 6000
+FIT_ROWS = 5000
 BUCKETS, DIMENSIONS = 4096, 16
 EPOCHS, BATCH, RATE = 30, 64, 0.5
 #: Share of rightly identified texts that may be rejected.
@@ -99,21 +99,24 @@ def train(shares: np.ndarray, languages: list[str]) -> LanguageModel:
         order = random.permutation(np.flatnonzero(~apart))
         for at in range(0, len(order), BATCH):
             rows = order[at : at + BATCH]
-            hidden = shares[rows] @ model.embeddings
-            error = model.chances(shares[rows])
+            batch = shares[rows].astype(np.float32)
+            hidden = batch @ model.embeddings
+            error = model.chances(batch)
             error[np.arange(len(rows)), y[rows]] -= 1
             error /= len(rows)
             into = error @ model.softmax.T
             model.softmax -= rate * hidden.T @ error
             model.bias -= rate * error.sum(0)
-            model.embeddings -= rate * 100 * (shares[rows].T @ into)
+            model.embeddings -= rate * 100 * (batch.T @ into)
     if apart.any():
+        kept = shares[apart].astype(np.float32)
+
         def loss(sharpness: float) -> float:
             model.sharpness = sharpness
-            return -np.log(model.chances(shares[apart])[np.arange(apart.sum()), y[apart]] + 1e-12).mean()
+            return -np.log(model.chances(kept)[np.arange(apart.sum()), y[apart]] + 1e-12).mean()
 
         model.sharpness = min((0.25, 0.5, 0.7, 1.0, 1.4, 2.0, 3.0), key=loss)
-        chances = model.chances(shares[apart])
+        chances = model.chances(kept)
         right = chances.max(1)[chances.argmax(1) == y[apart]]
         model.least = float(np.quantile(right, LOST)) * 0.75 if len(right) else 0.0
     return model
@@ -130,13 +133,14 @@ def fit_language(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         for part in slices(batches):
             for at in range(0, part.num_rows, 512):
                 piece = part.slice(at, 512)
-                yield pa.RecordBatch.from_arrays([piece.column("draw"), piece.column("lang"), pa.array([x.tobytes() for x in subwords(piece.column("text"))], pa.binary())], ["draw", "lang", "shares"])
+                yield pa.RecordBatch.from_arrays([piece.column("draw"), piece.column("lang"), pa.array([x.tobytes() for x in subwords(piece.column("text")).astype(np.float16)], pa.binary())], ["draw", "lang", "shares"])
 
     drawn = known.where(draw < share * 1_000_000).select(draw.alias("draw"), F.col(lang_column).cast("string").alias("lang"), F.col(text_column).alias("text"))
     rows = drawn.mapInArrow(task, "draw long, lang string, shares binary").toArrow().sort_by([("draw", "ascending"), ("lang", "ascending"), ("shares", "ascending")])
     if not rows.num_rows:
         return LanguageModel([], *[np.zeros((0, 0))] * 3)
-    return train(np.frombuffer(b"".join(rows["shares"].to_pylist()), np.float32).reshape(-1, BUCKETS), rows["lang"].to_pylist())
+    shares = np.frombuffer(rows["shares"].combine_chunks().buffers()[2], np.float16, rows.num_rows * BUCKETS)
+    return train(shares.reshape(-1, BUCKETS), rows["lang"].to_pylist())
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
