@@ -29,7 +29,8 @@ from wharfline.operators.ordinal import checkpoint_dir
 
 #: Vectors that the tree is fitted on at most, drawn by their id's hash, and queries that calibrate it.
 FIT_VECTORS, FIT_QUERIES = 20_000, 400
-BRANCHES, LEAF_VECTORS, LEAST_FITTED = 8, 500, 20
+#: Most children of a node, and fewest sample vectors that a leaf is fitted on.
+BRANCHES, LEAST_FITTED = 8, 20
 #: Share of true neighbours that calibration asks for.
 RECALL = 0.97
 CHUNK_VECTORS = 4096
@@ -68,9 +69,9 @@ class Tree:
         return out
 
 
-def _split(x: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+def _split(x: np.ndarray, branches: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """k-means on the sphere: centres, and each vector's."""
-    centres = x[random.choice(len(x), min(BRANCHES, len(x)), replace=False)]
+    centres = x[random.choice(len(x), min(branches, len(x)), replace=False)]
     for _ in range(12):
         nearest = (x @ centres.T).argmax(1)
         sums = np.stack([x[nearest == k].sum(0) for k in range(len(centres))])
@@ -86,7 +87,7 @@ def fit_tree(x: np.ndarray, leaf_size: int, neighbours: int) -> Tree:
     node = 0
     while node < len(rows):
         if len(rows[node]) > leaf_size:
-            around, nearest = _split(x[rows[node]], random)
+            around, nearest = _split(x[rows[node]], min(BRANCHES, max(2, round(len(rows[node]) / leaf_size))), random)
             full = [k for k in range(len(around)) if (nearest == k).any()]
             if len(full) > 1:
                 first[node], count[node] = len(rows), len(full)
@@ -176,7 +177,8 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, neighbours: int = 5, i
         sample = rows.limit(1).toArrow()
     if not sample.num_rows:
         return table.sparkSession.createDataFrame([], f"query_id long, rank int, {id_column} long, score double")
-    leaf_size = max(LEAST_FITTED, math.ceil(LEAF_VECTORS * sample.num_rows / count))
+    # Leaves hold about twice the root of all vectors, so their number and their size grow alike.
+    leaf_size = max(LEAST_FITTED, math.ceil(2 * math.sqrt(count) * sample.num_rows / count))
     tree = fit_tree(units(sample["vector"]), leaf_size, neighbours)
 
     placed = rows.mapInArrow(_place(tree), f"leaf long, id long, vector {vector}").checkpoint()
