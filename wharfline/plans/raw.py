@@ -20,7 +20,7 @@ from wharfline.functions.coercion import coerce_field, field_is_valid
 from wharfline.functions.text import audit_comment
 from wharfline.operators.ordinal import with_ordinal
 from wharfline.plans.tables import Landing
-from wharfline.schemas import CHAR1, CUSTOMER, ENTITIES, ORDER, TEXT, Entity
+from wharfline.schemas import CHAR1, CUSTOMER, DATE, DIGIT, ENTITIES, KEY, MONEY, ORDER, TEXT, Entity
 from wharfline.sources.records import data_records
 from wharfline.sources.stage import data_files
 
@@ -86,21 +86,39 @@ def load_raw(entity: Entity, landing: Landing) -> DataFrame:
     return _raw_projection(entity, typed, F.lit(None))
 
 
+def quarantined_records(entity: Entity, landing: Landing) -> DataFrame:
+    """Records that fail typing, with the failing fields and all ``fields`` as delivered."""
+    records = data_records(entity, landing.records(entity), landing.stage_files).withColumn("fields", F.array(*entity.field_names))
+    return typed_records(entity, records).where(F.size("reasons") > 0).select(
+        F.lit(entity.name).alias("entity"), "file_id", "file_name", "record_no", "load_ts", "reasons", "fields", "extra_fields"
+    )
+
+
 def quarantine(landing: Landing) -> DataFrame:
-    """Records of data file versions that fail typing, with the failing fields."""
-    parts = []
-    for entity in (CUSTOMER, ORDER):
-        typed = typed_landed(entity, landing).where(F.size("reasons") > 0)
-        parts.append(
-            typed.select(
-                F.lit(entity.name).alias("entity"),
-                "file_name",
-                "record_no",
-                "load_ts",
-                "reasons",
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    """Records of data file versions that fail typing, of both entities."""
+    return quarantined_records(CUSTOMER, landing).unionByName(quarantined_records(ORDER, landing))
+
+
+def repaired_field(text: Column, name: str, kind: str) -> Column:
+    """A failing field's text where it has one clear reading, else text that still fails."""
+    text = F.regexp_replace(text, r"^\s+|\s+$", "")
+    if name == ORDER.key:
+        text = F.regexp_replace(text, "^ORD-", "")
+    text = F.when(~F.lower(text).isin("", "n/a"), text)
+    if kind in (KEY, MONEY, DIGIT):
+        text = F.regexp_replace(text, r"(?<=[0-9]),(?=[0-9]{3}(?![0-9]))", "")
+    if kind == DATE:
+        text = F.regexp_replace(text, "^([0-9]{4})/([0-9]{2})/([0-9]{2})$", "$1-$2-$3")
+    return text
+
+
+def repaired_records(entity: Entity, quarantined: DataFrame) -> DataFrame:
+    """Typed records after repair of their failing fields; ``reasons`` lists what fails still."""
+    fields = [
+        F.when(F.array_contains("reasons", name), repaired_field(F.get("fields", F.lit(i)), name, kind)).otherwise(F.get("fields", F.lit(i))).alias(name)
+        for i, (name, kind) in enumerate(entity.fields)
+    ]
+    return typed_records(entity, quarantined.select("entity", "file_id", "file_name", "record_no", "load_ts", *fields))
 
 
 def loaded_file_log(landing: Landing) -> DataFrame:
