@@ -35,6 +35,16 @@ def wall_time(ts: Column, offset_hours: int = LOAD_CLOCK_OFFSET_HOURS) -> Column
     return ntz_from_micros(wall_micros(ts, offset_hours))
 
 
+def zone_time(ts: Column, zone: str) -> Column:
+    """The instant ``ts`` as wall-clock time in a named zone, whatever its offset ('Asia/Kolkata' is at +5:30)."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), ntz_from_micros(F.unix_micros(ts)))
+
+
+def instant_of(wall: Column, offset_hours: int = LOAD_CLOCK_OFFSET_HOURS) -> Column:
+    """The instant at which a clock at UTC+offset_hours shows ``wall`` (a timestamp_ntz)."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), wall) - F.lit(offset_hours * _MICROS_PER_HOUR))
+
+
 def wall_date(ts: Column, offset_hours: int = LOAD_CLOCK_OFFSET_HOURS) -> Column:
     """Calendar date of the instant ``ts`` at UTC+offset_hours."""
     return F.to_date(wall_time(ts, offset_hours))
