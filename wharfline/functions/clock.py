@@ -7,6 +7,8 @@ time zone of whoever runs the job.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,6 +62,12 @@ def cycle_of(ts: Column, offset_hours: int = LOAD_CLOCK_OFFSET_HOURS) -> Column:
     return ntz_from_micros(m - F.pmod(m, F.lit(_MICROS_PER_MINUTE)) + F.lit(_MICROS_PER_MINUTE))
 
 
+def coming_cycle(offset_hours: int = LOAD_CLOCK_OFFSET_HOURS) -> dt.datetime:
+    """The load cycle that picks up what lands now, as wall time."""
+    wall = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, second=0, microsecond=0)
+    return wall + dt.timedelta(hours=offset_hours, minutes=1)
+
+
 def ntz_literal(value: str) -> Column:
     """A timestamp_ntz literal from 'yyyy-MM-dd HH:mm:ss' text."""
     return F.to_timestamp_ntz(F.lit(value))

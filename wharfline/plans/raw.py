@@ -80,20 +80,34 @@ def typed_landed(entity: Entity, landing: Landing) -> DataFrame:
     return typed_records(entity, data_records(entity, landing.records(entity), landing.stage_files))
 
 
+def loaded_rows(entity: Entity, typed: DataFrame) -> DataFrame:
+    """The raw rows that a regular load appends: the valid ones of typed records."""
+    return _raw_projection(entity, typed.where(F.size("reasons") == 0), F.lit(None))
+
+
 def load_raw(entity: Entity, landing: Landing) -> DataFrame:
     """Raw rows appended by regular loads: valid records of every data file version."""
-    typed = typed_landed(entity, landing).where(F.size("reasons") == 0)
-    return _raw_projection(entity, typed, F.lit(None))
+    return loaded_rows(entity, typed_landed(entity, landing))
 
 
-def quarantined_records(entity: Entity, landing: Landing) -> DataFrame:
-    """Records that fail typing, with the failing fields and all ``fields`` as delivered."""
-    records = data_records(entity, landing.records(entity), landing.stage_files).withColumn("fields", F.array(*entity.field_names))
-    return typed_records(entity, records).where(F.size("reasons") > 0).select(
+def typed_with_text(entity: Entity, records: DataFrame) -> DataFrame:
+    """Typed records; those that fail typing keep all ``fields`` as delivered."""
+    typed = typed_records(entity, records.withColumn("fields", F.array(*entity.field_names)))
+    return typed.withColumn("fields", F.when(F.size("reasons") > 0, F.col("fields")))
+
+
+def set_aside(entity: Entity, typed: DataFrame) -> DataFrame:
+    """Of the records typed by :func:`typed_with_text`, those that failed, with the failing fields."""
+    return typed.where(F.size("reasons") > 0).select(
         F.lit(entity.name).alias("entity"), "file_id", "file_name", "record_no", "load_ts", "reasons", "fields", "extra_fields"
     )
 
 
+def quarantined_records(entity: Entity, landing: Landing) -> DataFrame:
+    """Records that fail typing, with the failing fields and all ``fields`` as delivered."""
+    return set_aside(entity, typed_with_text(entity, data_records(entity, landing.records(entity), landing.stage_files)))
+
+
 def quarantine(landing: Landing) -> DataFrame:
     """Records of data file versions that fail typing, of both entities."""
     return quarantined_records(CUSTOMER, landing).unionByName(quarantined_records(ORDER, landing))
@@ -121,34 +135,31 @@ def repaired_records(entity: Entity, quarantined: DataFrame) -> DataFrame:
     return typed_records(entity, quarantined.select("entity", "file_id", "file_name", "record_no", "load_ts", *fields))
 
 
-def loaded_file_log(landing: Landing) -> DataFrame:
-    """Per data file version: its cycle and how many records were loaded or set aside."""
-    counts = []
-    for entity in (CUSTOMER, ORDER):
-        recs = typed_records(entity, landing.records(entity))
-        counts.append(
-            recs.groupBy("file_id").agg(
-                F.count_if(F.size("reasons") == 0).alias("rows_loaded"),
-                F.count_if(F.size("reasons") > 0).alias("rows_rejected"),
-            )
-        )
-    per_file = counts[0].unionByName(counts[1])
-    return (
-        data_files(landing.stage_files)
-        .join(per_file, "file_id", "left")
-        .select(
-            "file_id",
-            "entity",
-            "file_name",
-            "size_bytes",
-            "modified_ts",
-            "load_ts",
-            F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"),
-            F.coalesce("rows_rejected", F.lit(0)).alias("rows_rejected"),
+def file_log(versions: DataFrame, typed: list[DataFrame]) -> DataFrame:
+    """Per data file version: its cycle and how many of its typed records were loaded or set aside."""
+    counts = [
+        records.groupBy("file_id").agg(
+            F.count_if(F.size("reasons") == 0).alias("rows_loaded"), F.count_if(F.size("reasons") > 0).alias("rows_rejected")
         )
+        for records in typed
+    ]
+    return versions.join(counts[0].unionByName(counts[1]), "file_id", "left").select(
+        "file_id",
+        "entity",
+        "file_name",
+        "size_bytes",
+        "modified_ts",
+        "load_ts",
+        F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"),
+        F.coalesce("rows_rejected", F.lit(0)).alias("rows_rejected"),
     )
 
 
+def loaded_file_log(landing: Landing) -> DataFrame:
+    """The file log of all landed data file versions."""
+    return file_log(data_files(landing.stage_files), [typed_records(e, landing.records(e)) for e in (CUSTOMER, ORDER)])
+
+
 def resolve_requests(landing: Landing) -> DataFrame:
     """Each reload request with the data file version it names, if any.
 
