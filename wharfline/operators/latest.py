@@ -30,9 +30,3 @@ def latest_per_key(
     payload = F.struct(*[F.col(c) for c in df.columns])
     ranked = source.groupBy(*keys).agg(F.max_by(payload, F.struct(*recency)).alias("_latest"))
     return ranked.select("_latest.*")
-
-
-def first_per_key(df: DataFrame, keys: list[str], order: tuple[str, ...]) -> DataFrame:
-    """One row per distinct ``keys``: the row least in ``order``."""
-    payload = F.struct(*[F.col(c) for c in df.columns])
-    return df.groupBy(*keys).agg(F.min_by(payload, F.struct(*order)).alias("_first")).select("_first.*")

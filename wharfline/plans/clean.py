@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from wharfline.operators.latest import latest_per_key
 from wharfline.operators.merge import merge_upsert
-from wharfline.schemas import Entity
+from wharfline.schemas import RECENCY, Entity
 
 # Lineage carried beside the clean columns: the raw row's file version and reload request.
 CLEAN_EXTRA = ("file_id", "request_id")
@@ -40,7 +40,7 @@ def empty_clean(spark: SparkSession, entity: Entity) -> DataFrame:
 
 def cycle_winners(entity: Entity, raw: DataFrame) -> DataFrame:
     """The row each cycle writes per key: its latest raw row per (cycle, key), NULL key a group."""
-    return latest_per_key(raw, ["load_ts", entity.key])
+    return latest_per_key(raw, ["load_ts", entity.key], (*RECENCY, "request_id"))
 
 
 @dataclass
@@ -88,16 +88,6 @@ def public_clean(entity: Entity, clean: DataFrame) -> DataFrame:
     return clean.select(*entity.clean_columns)
 
 
-def clean_as_of(entity: Entity, raw: DataFrame, at: Column) -> DataFrame:
-    """The clean table as it stood after the last cycle at or before ``at``."""
-    return clean_table(entity, raw.where(F.col("load_ts") <= at))
-
-
-def first_load(entity: Entity, raw: DataFrame) -> DataFrame:
-    """Per non-NULL key, the cycle that first loaded it."""
-    return raw.where(F.col(entity.key).isNotNull()).groupBy(entity.key).agg(F.min("load_ts").alias("first_load_ts"))
-
-
 def current_records(entity: Entity, raw: DataFrame) -> DataFrame:
     """The clean table's rows after all cycles of ``raw``, without generated ids.
 
