@@ -1,9 +1,8 @@
 """Typing of CSV text into declared column types.
 
 A number is an optional sign, digits and an optional fraction, with blanks
-around ignored.  It is rounded half away from zero to a whole number using the
-first fraction digit only, which is exact (no intermediate binary or decimal
-rounding).  Text that does not convert, or whose value does not fit the
+around ignored.  It is rounded half away from zero to a whole number, straight
+from its text, so no binary or intermediate rounding takes part.  Text that does not convert, or whose value does not fit the
 declared type, makes the field invalid; NULL is always valid.
 """
 
@@ -14,21 +13,13 @@ from pyspark.sql import functions as F
 
 from wharfline.schemas import CHAR1, DATE, DIGIT, DIGIT_TYPE, KEY, MONEY, MONEY_TYPE, TEXT
 
-NUMBER_PATTERN = r"^\s*([+-]?)([0-9]+)(?:\.([0-9]+))?\s*$"
+NUMBER_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def whole_number(text: Column) -> Column:
     """decimal(38,0) value of numeric text, rounded half away from zero; NULL if not a number."""
-    sign = F.regexp_extract(text, NUMBER_PATTERN, 1)
-    digits = F.regexp_extract(text, NUMBER_PATTERN, 2)
-    fraction = F.regexp_extract(text, NUMBER_PATTERN, 3)
-    magnitude = F.try_add(
-        digits.try_cast(MONEY_TYPE),
-        F.when(F.substring(fraction, 1, 1) >= F.lit("5"), F.lit(1)).otherwise(F.lit(0)),
-    ).try_cast(MONEY_TYPE)
-    signed = F.when(sign == F.lit("-"), -magnitude).otherwise(magnitude)
-    return F.when(text.rlike(NUMBER_PATTERN), signed)
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(MONEY_TYPE))
 
 
 def coerce_field(text: Column, kind: str) -> Column:
@@ -41,7 +32,7 @@ def coerce_field(text: Column, kind: str) -> Column:
         value = whole_number(text)
         return F.when(value.between(-9, 9), value.cast(DIGIT_TYPE))
     if kind == DATE:
-        return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+        return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
     if kind in (CHAR1, TEXT):
         return text
     raise ValueError(f"unknown field kind {kind!r}")
