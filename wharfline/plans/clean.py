@@ -26,6 +26,8 @@ from wharfline.schemas import RECENCY, Entity
 
 # Lineage carried beside the clean columns: the raw row's file version and reload request.
 CLEAN_EXTRA = ("file_id", "request_id")
+# The latest raw row of a key; a file reloaded twice in one cycle leaves it to the request.
+LATEST = (*RECENCY, "request_id")
 
 
 def clean_schema(entity: Entity) -> T.StructType:
@@ -38,35 +40,41 @@ def empty_clean(spark: SparkSession, entity: Entity) -> DataFrame:
     return spark.createDataFrame([], clean_schema(entity))
 
 
-def cycle_winners(entity: Entity, raw: DataFrame) -> DataFrame:
+def _narrowed(entity: Entity, raw: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """``raw`` with only the key, ``columns`` and the lineage; all columns if none are named.
+
+    Picking the latest row carries whole rows through a shuffle, and columns
+    dropped afterwards would still travel.
+    """
+    return raw.select(*dict.fromkeys([entity.key, *columns, *RECENCY, *CLEAN_EXTRA])) if columns else raw
+
+
+def cycle_winners(entity: Entity, raw: DataFrame, *columns: str) -> DataFrame:
     """The row each cycle writes per key: its latest raw row per (cycle, key), NULL key a group."""
-    return latest_per_key(raw, ["load_ts", entity.key], (*RECENCY, "request_id"))
+    return latest_per_key(_narrowed(entity, raw, columns), ["load_ts", entity.key], LATEST)
 
 
 @dataclass
 class CleanBatch:
     state: DataFrame
-    winners: DataFrame
     changed: DataFrame
 
 
-def merge_source(entity: Entity, winners: DataFrame) -> DataFrame:
-    """Rows the cycles write: per non-NULL key its last winner (with the first cycle it appeared
-    in), and every NULL-key winner (its own cycle)."""
-    cols = [c for c in winners.columns]
-    keyed = winners.where(F.col(entity.key).isNotNull())
+def merge_source(entity: Entity, raw: DataFrame, *columns: str) -> DataFrame:
+    """Rows that remain of what the cycles write: per non-NULL key its latest row, with the first
+    cycle it appeared in, and for NULL keys the latest row of every cycle."""
+    raw = _narrowed(entity, raw, columns)
+    keyed = raw.where(F.col(entity.key).isNotNull())
     last = keyed.groupBy(entity.key).agg(
-        F.max_by(F.struct(*cols), F.col("load_ts")).alias("_w"), F.min("load_ts").alias("first_ts")
+        F.max_by(F.struct(*raw.columns), F.struct(*LATEST)).alias("_w"), F.min("load_ts").alias("first_ts")
     )
-    last = last.select("_w.*", "first_ts")
-    nulls = winners.where(F.col(entity.key).isNull()).withColumn("first_ts", F.col("load_ts"))
-    return last.unionByName(nulls)
+    nulls = cycle_winners(entity, raw.where(F.col(entity.key).isNull())).withColumn("first_ts", F.col("load_ts"))
+    return last.select("_w.*", "first_ts").unionByName(nulls)
 
 
 def apply_cycles(entity: Entity, target: DataFrame, raw_delta: DataFrame, target_empty: bool = False) -> CleanBatch:
     """Merge the raw rows of one or more cycles into the clean table."""
-    winners = cycle_winners(entity, raw_delta)
-    source = merge_source(entity, winners)
+    source = merge_source(entity, raw_delta)
     update = [c for c in target.columns if c != entity.id_col]
     order: list[Column | str] = [
         "first_ts",
@@ -76,7 +84,7 @@ def apply_cycles(entity: Entity, target: DataFrame, raw_delta: DataFrame, target
         F.col("request_id").asc_nulls_first(),
     ]
     state = merge_upsert(target, source, entity.key, update, entity.id_col, order, target_empty=target_empty)
-    return CleanBatch(state=state, winners=winners, changed=source)
+    return CleanBatch(state=state, changed=source)
 
 
 def clean_table(entity: Entity, raw: DataFrame) -> DataFrame:
@@ -88,10 +96,10 @@ def public_clean(entity: Entity, clean: DataFrame) -> DataFrame:
     return clean.select(*entity.clean_columns)
 
 
-def current_records(entity: Entity, raw: DataFrame) -> DataFrame:
+def current_records(entity: Entity, raw: DataFrame, *columns: str) -> DataFrame:
     """The clean table's rows after all cycles of ``raw``, without generated ids.
 
     Reports that never look at the id column read this, which needs no key
-    assignment.
+    assignment.  ``columns``: what is wanted beside the key and the lineage.
     """
-    return merge_source(entity, cycle_winners(entity, raw)).drop("first_ts")
+    return merge_source(entity, raw, *columns).drop("first_ts")
