@@ -64,12 +64,11 @@ def merge_source(entity: Entity, raw: DataFrame, *columns: str) -> DataFrame:
     """Rows that remain of what the cycles write: per non-NULL key its latest row, with the first
     cycle it appeared in, and for NULL keys the latest row of every cycle."""
     raw = _narrowed(entity, raw, columns)
-    keyed = raw.where(F.col(entity.key).isNotNull())
-    last = keyed.groupBy(entity.key).agg(
+    own_cycle = F.when(F.col(entity.key).isNull(), F.col("load_ts"))
+    written = raw.groupBy(entity.key, own_cycle.alias("_cycle")).agg(
         F.max_by(F.struct(*raw.columns), F.struct(*LATEST)).alias("_w"), F.min("load_ts").alias("first_ts")
     )
-    nulls = cycle_winners(entity, raw.where(F.col(entity.key).isNull())).withColumn("first_ts", F.col("load_ts"))
-    return last.select("_w.*", "first_ts").unionByName(nulls)
+    return written.select("_w.*", "first_ts")
 
 
 def apply_cycles(entity: Entity, target: DataFrame, raw_delta: DataFrame, target_empty: bool = False) -> CleanBatch:
