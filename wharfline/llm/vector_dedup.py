@@ -1,12 +1,16 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Near-duplicate vectors by passes over random buckets.
 
 In each pass every vector gets a string of random hash bits, each the side of
-a random hyperplane on which it lies.  Similar vectors agree in most bits, so
-sorting by the string puts them near one another, and each is compared with a
-bounded window of neighbours.  A pair that one pass parts early meets in
-another; verified pairs of all passes are united into groups.
+a random hyperplane on which it lies.  Vectors with equal strings share a
+bucket, and all pairs of a bucket are compared, in tiles of bounded size.  How
+often a pair shares a bucket depends on its own angle alone, so a pair in a
+crowded region is found as surely as one that lies apart.  Verified pairs of
+all passes are united into groups.
 
-Within the groups all links are counted exactly, in tiles of bounded size.
+The spread of the vectors decides only what is cheapest: a few passes with
+large buckets, or more passes with small ones.
+
+Within the groups all links are counted exactly, in tiles as well.
 """
 
 from __future__ import annotations
@@ -25,78 +29,90 @@ from wharfline.llm.vectors import directed, units
 from wharfline.operators.components import link_components
 from wharfline.operators.ordinal import checkpoint_dir
 
-#: Neighbours on either side that a vector is compared with in a pass, at least.
-WINDOW = 256
 #: Chance that all passes miss a pair which is just similar enough.
 MISSED = 1e-3
 #: Vectors that one task sorts, and that one tile compares.
 RUN_VECTORS, TILE_VECTORS = 50_000, 4096
-BITS = 62
+#: Vectors whose angles tell how full buckets get, and comparisons that take as long as bringing a vector to its bucket.
+SAMPLE_VECTORS, MOVE = 2000, 512
+#: Vectors that a bucket would hold at most if all directions were equally common, and most bits of a bucket.
+EVEN_BUCKET, MOST_BITS = 512, 40
 
 
-def passes_needed(vectors: int, least: float) -> int:
-    """Passes after which a pair with cosine ``least`` has shared a window, but for the chance MISSED.
+def bits_and_passes(sample: np.ndarray, vectors: int, least: float) -> tuple[int, int]:
+    """The cheapest bits of a bucket and passes that miss a pair with cosine ``least`` with a chance of MISSED at most.
 
-    Vectors that agree in the first log2(vectors / window) bits lie in one window.
+    The unit vectors in ``sample`` stand for all ``vectors``.  Tables of up to EVEN_BUCKET vectors
+    are one bucket; larger ones are always split, so that no task gets all rows.
     """
-    agree = 1 - math.acos(least) / math.pi
-    near = agree ** max(0.0, math.log2(max(vectors, 1) / WINDOW))
-    return max(4, math.ceil(math.log(MISSED) / math.log(1 - min(near, 0.9))))
-
-
-def _hashed(passes: int):
+    near = 1 - math.acos(min(least, 1.0)) / math.pi
+    agree = 1 - np.arccos(np.clip(sample @ sample.T, -1, 1)) / math.pi
+    fewest = min(MOST_BITS, math.ceil(math.log2(max(1.0, vectors / EVEN_BUCKET))))
+    together = (1 - np.eye(len(sample))) * agree**fewest
+    best = (math.inf, 0, 1)
+    for bits in range(fewest, MOST_BITS + 1):
+        apart = 1 - near**bits
+        passes = 1 if apart <= MISSED else math.ceil(math.log(MISSED) / math.log(apart))
+        if passes * MOVE > best[0]:
+            break
+        met = vectors * together.sum() / max(1, len(sample) * (len(sample) - 1))
+        best = min(best, (passes * (MOVE + met / 2), bits, passes))
+        together *= agree
+    return best[1:]
+
+
+def _hashed(bits: int, passes: int):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 2048):
                 part = batch.slice(at, 2048)
                 x = units(part.column("vector"))
+                buckets = np.empty((len(x), passes), np.int64)
                 for k in range(passes):
-                    planes = np.random.default_rng(k).normal(size=(x.shape[1], BITS))
-                    code = (x @ planes > 0) @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(x), k, np.int32)), pa.array(code), *part.columns], ["pass", "code", "id", "vector"])
+                    planes = np.random.default_rng(k).normal(size=(x.shape[1], bits))
+                    buckets[:, k] = (k << bits) + (x @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64))
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * passes, pa.int32()), pa.array(buckets.ravel()))
+                yield pa.RecordBatch.from_arrays([lists, *part.columns], ["buckets", "id", "vector"])
 
     return task
 
 
-def _spanning(a: np.ndarray, b: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Few pairs that connect the same of n items as the pairs (a, b) do: each item with the least in reach."""
-    low = np.arange(n)
+def _united(low: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``low``, the least item in reach of each, after the items a were linked with the items b."""
     while True:
         new = low.copy()
         np.minimum.at(new, low[a], low[b])
         np.minimum.at(new, low[b], low[a])
-        new = new[new[low]]
+        new = new[new[new]]
         if (new == low).all():
-            items = np.flatnonzero(low != np.arange(n))
-            return items, low[items]
+            return low
         low = new
 
 
-def _windows(least: float):
-    def links(ids: np.ndarray, x: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for at in range(0, len(x), WINDOW):
-            near = slice(at, at + 2 * WINDOW)
-            a, b = np.nonzero(np.triu(x[at : at + WINDOW] @ x[near].T >= least, 1))
-            if len(a):
-                item, low = _spanning(a, b, len(x[near]))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[near][item]), pa.array(ids[near][low])], ["a", "b"])
-
+def _links(least: float):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, x, last = np.zeros(0, np.int64), None, None
-        for batch in batches:
-            for run in runs(iter([batch]), ["pass"]):
-                new, key = units(run["vector"]), run["pass"][0].as_py()
-                if key != last:
-                    if x is not None:
-                        yield from links(ids, x)
-                    ids, x, last = ids[:0], new[:0], key
-                ids, x = np.concatenate([ids, run["id"].to_numpy()]), np.concatenate([x, new])
-                done = max(0, len(x) // WINDOW - 1) * WINDOW
-                if done:
-                    yield from links(ids[: done + WINDOW], x[: done + WINDOW])
-                    ids, x = ids[done:], x[done:]
-        if x is not None:
-            yield from links(ids, x)
+        for tile in runs(batches, TILE):
+            if tile.num_rows < 2:
+                continue
+            chunks = tile["chunk"].to_numpy()
+            order = np.argsort(chunks, kind="stable")
+            ids, x = tile["id"].to_numpy()[order], units(tile["vector"])[order]
+            whole = tile["low"][0] == tile["high"][0]
+            end = len(x) if whole else int((chunks == tile["low"][0].as_py()).sum())
+            low = np.arange(len(x))
+            for at in range(0, end, 256):
+                row, start = np.arange(at, min(at + 256, end)), at if whole else end
+                linked = x[row] @ x[start:].T >= least
+                if not linked.any():
+                    continue
+                # One link of each row unites most of a crowd, so few pairs are left to list.
+                some = linked.any(1)
+                low = _united(low, row[some], start + linked[some].argmax(1))
+                a, b = np.nonzero(linked & (low[row, None] != low[start:]))
+                low = _united(low, row[a], start + b)
+            item = np.flatnonzero(low != np.arange(len(x)))
+            if len(item):
+                yield pa.RecordBatch.from_arrays([pa.array(ids[item]), pa.array(ids[low[item]])], ["a", "b"])
 
     return task
 
@@ -132,12 +148,14 @@ def vector_groups(table: DataFrame, least: float = 0.9, id_column: str = "vec_id
     same = ["print1", "print2"]
     distinct = rows.groupBy(*same).agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector")).checkpoint()
     count = distinct.count()
-    passes = passes_needed(count, least)
-    order = ["pass", "code", "id"]
+    sample = distinct.where(F.expr("pmod(xxhash64(id, 'angles'), 1000000)") < min(1.0, SAMPLE_VECTORS / max(count, 1)) * 1_000_000).select("vector").toArrow()
+    bits, passes = bits_and_passes(units(sample["vector"]) if sample.num_rows else np.zeros((0, 1)), count, least)
+    hashed = distinct.select("id", "vector").mapInArrow(_hashed(bits, passes), f"buckets array<long>, id long, vector {distinct.schema['vector'].dataType.simpleString()}")
+    dealt = hashed.select(F.explode("buckets").alias("bucket"), "id", "vector", F.lit(1).alias("one"))
     links = (
-        distinct.select("id", "vector").mapInArrow(_hashed(passes), f"pass int, code long, id long, vector {distinct.schema['vector'].dataType.simpleString()}")
-        .repartitionByRange(math.ceil((count * passes + 1) / RUN_VECTORS), *order).sortWithinPartitions(*order)
-        .mapInArrow(_windows(least), "a long, b long")
+        tiled(dealt, "bucket", "id", "one", TILE_VECTORS, few=True)
+        .repartition(math.ceil((count * passes + 1) / RUN_VECTORS), *TILE).sortWithinPartitions(*TILE)
+        .mapInArrow(_links(least), "a long, b long")
     )
     groups = link_components(links).checkpoint()
     members = groups.join(distinct.select(F.col("id").alias("node"), "vector", "copies"), "node").withColumn("one", F.lit(1))
