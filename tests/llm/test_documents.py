@@ -111,10 +111,11 @@ def test_packed_sequences_round_trip(docs, rows, tokenizer, empty):
 
 def test_pack_handles_any_lengths():
     rnd = np.random.default_rng(2)
-    for lengths in ([], [0, 0], [5], [1024] * 4, [600] * 50, [3000, 1, 1], rnd.integers(1, 1500, 700)):
+    for lengths in ([], [0, 0], [5], [1024] * 4, [600] * 50, [400] * 50, [3000, 1, 1], rnd.integers(1, 1500, 700)):
         sequences = pack(np.array(lengths, int), 1024)
         held = sorted(piece for s in sequences for piece in s)
         assert all(sum(n for *_, n in s) <= 1024 for s in sequences)
+        assert sum(sum(n for *_, n in s) < 1024 for s in sequences) <= 1
         for doc, n in enumerate(lengths):
             mine = [(start, k) for d, start, k in held if d == doc]
             assert sum(k for _, k in mine) == n and [s for s, _ in mine] == list(np.cumsum([0, *(k for _, k in mine)])[:-1])

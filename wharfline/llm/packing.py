@@ -9,8 +9,9 @@ solves each gathering by itself, so nothing is shuffled and memory is bounded.
   partition with nearly equal windows is left.  While its fullest window
   exceeds the capacity, the number of windows rises.
 * The longest documents, which have to be cut anyway, fill the room left in
-  the windows and go on in sequences of their own.  So one sequence of each
-  gathering may be short, and all others are full.
+  the windows and go on in sequences of their own.  Where they are too few to
+  fill that room, as when no two documents fit together, more of the longest are
+  cut.  So one sequence of each gathering may be short, and all others are full.
 """
 
 from __future__ import annotations
@@ -69,13 +70,22 @@ def pack(lengths: np.ndarray, capacity: int) -> list[list[tuple[int, int, int]]]
     lengths = np.asarray(lengths, np.int64)
     order = np.argsort(-lengths, kind="stable")
     before = np.cumsum(lengths[order]) - lengths[order]
-    cut = (lengths[order] > capacity) | (before < CUT_SHARE * lengths.sum())
-    whole, rest = order[~cut & (lengths[order] > 0)], [(int(i), int(lengths[i])) for i in order[cut] if lengths[i]]
-    count = max(1, -(-int(lengths[whole].sum()) // capacity))
-    windows = differencing(lengths[whole], count)
-    while windows and max(int(lengths[whole[w]].sum()) for w in windows) > capacity:
-        count += max(1, count // 64)
+    total = int(lengths.sum())
+    share = CUT_SHARE * total
+    while True:
+        cut = (lengths[order] > capacity) | (before < share)
+        whole, rest = order[~cut & (lengths[order] > 0)], [(int(i), int(lengths[i])) for i in order[cut] if lengths[i]]
+        held = int(lengths[whole].sum())
+        # Documents longer than half a window need one each.
+        count = max(1, -(-held // capacity), int((2 * lengths[whole] > capacity).sum()))
         windows = differencing(lengths[whole], count)
+        while windows and max(int(lengths[whole[w]].sum()) for w in windows) > capacity:
+            count += max(1, count // 64)
+            windows = differencing(lengths[whole], count)
+        surplus = len(windows) - max(1, total // capacity)
+        if surplus <= 0:
+            break
+        share = total - held + surplus * held / len(windows)
     sequences = [[(int(whole[i]), 0, int(lengths[whole[i]])) for i in w] for w in windows]
     rest.reverse()
     start = 0
