@@ -4,7 +4,8 @@ The tree is fitted on a bounded sample; every vector is then put into a leaf by
 descending to the nearest centre at each level.  A query walks the tree with a
 priority queue of nodes by similarity, and visits the leaves in the order in
 which they come out.  How many it visits is calibrated: on sample queries with
-known neighbours, visits widen until the wanted share of them is reached.
+known neighbours, visits widen until the wanted share of them is reached.  A
+query whose leaves hold fewer vectors than it asks for goes on to further ones.
 
 Leaves are dealt to tasks in chunks of bounded size, and the queries that visit
 a leaf stream past each of its chunks, so neither a crowded leaf nor a popular
@@ -56,14 +57,18 @@ class Tree:
                 node[rows] = self.first[parent] + (x[rows] @ self.centres[children].T).argmax(1)
         return self.leaf[node]
 
-    def leaves(self, query: np.ndarray, visits: int) -> list[int]:
-        """The first leaves that a best-bin-first walk reaches."""
+    def leaves(self, query: np.ndarray, visits: int, held: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first leaves that a best-bin-first walk reaches: ``visits``, or more until they hold ``least`` vectors.
+
+        held: vectors in each leaf.
+        """
         near = self.centres @ query
-        queue, out = [(0.0, 0)], []
-        while queue and len(out) < visits:
+        queue, out, reached = [(0.0, 0)], [], 0
+        while queue and (len(out) < visits or reached < least):
             _, node = heapq.heappop(queue)
             if self.leaf[node] >= 0:
                 out.append(int(self.leaf[node]))
+                reached += 0 if held is None else int(held[out[-1]])
             for child in range(self.first[node], self.first[node] + self.count[node]):
                 heapq.heappush(queue, (-near[child], child))
         return out
@@ -119,11 +124,11 @@ def _place(tree: Tree):
     return task
 
 
-def _visit(tree: Tree):
+def _visit(tree: Tree, held: np.ndarray, least: int):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                leaves = [tree.leaves(q, tree.visits) for q in units(batch.column("vector"))]
+                leaves = [tree.leaves(q, tree.visits, held, least) for q in units(batch.column("vector"))]
                 yield pa.RecordBatch.from_arrays([pa.array(leaves, pa.list_(pa.int64())), *batch.columns], ["leaves", *batch.schema.names])
 
     return task
@@ -182,10 +187,13 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, neighbours: int = 5, i
     tree = fit_tree(units(sample["vector"]), leaf_size, neighbours)
 
     placed = rows.mapInArrow(_place(tree), f"leaf long, id long, vector {vector}").checkpoint()
-    # One row per leaf.
+    # One row per leaf, of which there are no more than vectors in the sample.
+    sizes = placed.groupBy("leaf").count().toArrow()
+    held = np.zeros(tree.leaf.max() + 1, np.int64)
+    held[sizes["leaf"].to_numpy()] = sizes["count"].to_numpy()
     chunks = F.broadcast(placed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / CHUNK_VECTORS).cast("int").alias("chunks")))
     kept = placed.join(chunks, "leaf").select("leaf", F.expr("cast(pmod(xxhash64(id), chunks) as int)").alias("chunk"), F.lit(0).alias("asks"), "id", "vector")
-    asked = directed(queries, id_column, vector_column).mapInArrow(_visit(tree), f"leaves array<long>, id long, vector {vector}")
+    asked = directed(queries, id_column, vector_column).mapInArrow(_visit(tree, held, neighbours + 1), f"leaves array<long>, id long, vector {vector}")
     asked = asked.select(F.explode("leaves").alias("leaf"), "id", "vector").join(chunks, "leaf").select(
         "leaf", F.explode(F.expr("sequence(0, chunks - 1)")).alias("chunk"), F.lit(1).alias("asks"), "id", "vector"
     )
