@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharfline.llm.importance import draw_like
 from wharfline.llm.language_id import fit_language, with_language
 from wharfline.llm.mixing import mix
 from wharfline.llm.ngram_join import ngram_groups
 from wharfline.llm.packing import pack_documents
+from wharfline.llm.personal_data import KINDS, corpus_tagger, personal_data
 from wharfline.llm.quality import fit_quality, with_quality
 from wharfline.llm.sharding import shard_documents
 from wharfline.llm.token_counts import section_tokens
@@ -85,3 +87,23 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one, among all others."""
     table = _read(spark, folder, "embeddings")
     return nearest_vectors(table, table.where("vec_id % 50 = 0")).select("query_id", "rank", "vec_id", "score")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: how much of each kind, and where."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data(docs, corpus_tagger(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *[F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) as long) as n_{kind}") for kind in KINDS],
+        F.sha2(listed(F.filter("spans", lambda s: s["usual"])), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_like_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of all documents with at least 20 words whose words are most like the benchmark's, drawn with noise."""
+    return draw_like(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
