@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from wharfline.schemas import CHAR1, DATE, DIGIT, DIGIT_TYPE, KEY, MONEY, MONEY_TYPE, TEXT
 
-NUMBER_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+NUMBER_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def whole_number(text: Column) -> Column:

@@ -17,6 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+#: Rows that one task may number by itself.
+FEW_ROWS = 100_000
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, from ``spark.checkpoint.dir``.
 
@@ -42,12 +46,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return base.rstrip("/") + "/" + name + "-" + os.urandom(6).hex()
 
 
-def with_ordinal(df: DataFrame, order_by: list[Column | str], name: str, start: int = 1) -> DataFrame:
+def with_ordinal(df: DataFrame, order_by: list[Column | str], name: str, start: int = 1, few: bool = False) -> DataFrame:
     """Add ``name`` numbering rows start, start+1, ... in the order ``order_by``.
 
     ``order_by`` should be a total order (ties are numbered in an unspecified
-    but consistent order).
+    but consistent order).  few: the rows are known to be at most FEW_ROWS,
+    which one task numbers at once.
     """
+    if few:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order_by)).cast("long") + F.lit(start - 1))
     checkpoint_dir(df.sparkSession)
     ordered = (
         df.orderBy(*order_by)

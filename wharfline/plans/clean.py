@@ -26,8 +26,8 @@ from wharfline.schemas import RECENCY, Entity
 
 # Lineage carried beside the clean columns: the raw row's file version and reload request.
 CLEAN_EXTRA = ("file_id", "request_id")
-# The latest raw row of a key; a file reloaded twice in one cycle leaves it to the request.
-LATEST = (*RECENCY, "request_id")
+# The latest raw row of a key; a file reloaded twice in one cycle leaves it to the request, and two versions of a file to the later one.
+LATEST = (*RECENCY, "request_id", "file_id")
 
 
 def clean_schema(entity: Entity) -> T.StructType:

@@ -12,6 +12,8 @@ regular loads), which identify a row exactly and give it a stable row id.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -143,7 +145,7 @@ def file_log(versions: DataFrame, typed: list[DataFrame]) -> DataFrame:
         )
         for records in typed
     ]
-    return versions.join(counts[0].unionByName(counts[1]), "file_id", "left").select(
+    return versions.join(functools.reduce(DataFrame.unionByName, counts), "file_id", "left").select(
         "file_id",
         "entity",
         "file_name",
@@ -228,7 +230,7 @@ def append_only_feed(entity: Entity, raw: DataFrame, after: Column, upto: Column
     )
 
 
-def audit_rows(raws: dict[str, DataFrame], start: int = 1) -> DataFrame:
+def audit_rows(raws: dict[str, DataFrame], start: int = 1, few: bool = False) -> DataFrame:
     """One audit row per appended raw row.
 
     ``row_count`` is the size of the whole append (rows of one entity in one
@@ -252,7 +254,7 @@ def audit_rows(raws: dict[str, DataFrame], start: int = 1) -> DataFrame:
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    numbered = with_ordinal(rows, ["ingestion_ts", "file_name", "load_row_number", "comments"], "ingestion_id", start)
+    numbered = with_ordinal(rows, ["ingestion_ts", "file_name", "load_row_number", "comments"], "ingestion_id", start, few)
     return numbered.select("ingestion_id", "file_name", "ingestion_ts", "row_count", "status", "comments")
 
 

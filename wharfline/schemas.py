@@ -117,6 +117,20 @@ STAGE_SCHEMA = T.StructType(
     ]
 )
 
+# A manual reload request.
+REQUEST_FIELDS = ("request_id", "requested_ts", "requested_by", "entity", "file_name", "force")
+# What arrives, in one table: landed object versions, and reload requests, which have a request_id.
+ARRIVAL_SCHEMA = T.StructType(
+    [
+        *STAGE_SCHEMA.fields,
+        T.StructField("request_id", T.LongType()),
+        T.StructField("requested_ts", T.TimestampType()),
+        T.StructField("requested_by", T.StringType()),
+        T.StructField("entity", T.StringType()),
+        T.StructField("force", T.BooleanType()),
+    ]
+)
+
 # Suffixes of loadable CSV files, plain or compressed.
 DATA_SUFFIXES = (".csv", ".csv.gz", ".csv.zst")
 
