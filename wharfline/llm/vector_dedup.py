@@ -1,20 +1,23 @@
-"""Near-duplicate vectors by passes over random buckets.
+"""Near-duplicate vectors by sorted projection passes.
 
-In each pass every vector gets a string of random hash bits, each the side of
-a random hyperplane on which it lies.  Vectors with equal strings share a
-bucket, and all pairs of a bucket are compared, in tiles of bounded size.  How
-often a pair shares a bucket depends on its own angle alone, so a pair in a
-crowded region is found as surely as one that lies apart.  Verified pairs of
-all passes are united into groups.
+In each pass every vector gets a string of random hash bits, each the side of a
+random hyperplane on which it lies, and the vectors are put in the order of
+these strings.  Each one is compared with its neighbours in that order: with a
+few on either side, and as far as the strings agree in their first bits.  Long
+windows are compared in tiles of bounded size.  Verified pairs of all passes
+are united into groups.
 
-The spread of the vectors decides only what is cheapest: a few passes with
-large buckets, or more passes with small ones.
+How often a pair agrees in its first bits depends on its own angle alone, so a
+pair in a crowded region is found as surely as one that lies apart.  The spread
+of the vectors decides only what is cheapest: a few passes with long windows,
+or more passes with short ones.
 
 Within the groups all links are counted exactly, in tiles as well.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 
 from wharfline.llm.batches import runs
 from wharfline.llm.tiles import TILE, tiled
-from wharfline.llm.vectors import directed, units
+from wharfline.llm.vectors import has_direction, units
 from wharfline.operators.components import link_components
 from wharfline.operators.ordinal import checkpoint_dir
 
@@ -37,6 +40,8 @@ RUN_VECTORS, TILE_VECTORS = 50_000, 4096
 SAMPLE_VECTORS, MOVE = 2000, 512
 #: Vectors that a bucket would hold at most if all directions were equally common, and most bits of a bucket.
 EVEN_BUCKET, MOST_BITS = 512, 40
+#: Further bits that order the vectors of a bucket, and neighbours that are compared across its edges.
+ORDER_BITS, NEIGHBOURS = 8, 16
 
 
 def bits_and_passes(sample: np.ndarray, vectors: int, least: float) -> tuple[int, int]:
@@ -62,17 +67,19 @@ def bits_and_passes(sample: np.ndarray, vectors: int, least: float) -> tuple[int
 
 
 def _hashed(bits: int, passes: int):
+    width = bits + ORDER_BITS
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 2048):
                 part = batch.slice(at, 2048)
                 x = units(part.column("vector"))
-                buckets = np.empty((len(x), passes), np.int64)
+                codes = np.empty((len(x), passes), np.int64)
                 for k in range(passes):
-                    planes = np.random.default_rng(k).normal(size=(x.shape[1], bits))
-                    buckets[:, k] = (k << bits) + (x @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64))
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * passes, pa.int32()), pa.array(buckets.ravel()))
-                yield pa.RecordBatch.from_arrays([lists, *part.columns], ["buckets", "id", "vector"])
+                    planes = np.random.default_rng(k).normal(size=(x.shape[1], width))
+                    codes[:, k] = (k << width) + (x @ planes > 0) @ (1 << np.arange(width, dtype=np.int64))
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * passes, pa.int32()), pa.array(codes.ravel()))
+                yield pa.RecordBatch.from_arrays([lists, *part.columns], ["codes", "node", "vector"])
 
     return task
 
@@ -91,12 +98,15 @@ def _united(low: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _links(least: float):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_ids, last = np.zeros(0, np.int64), None
         for tile in runs(batches, TILE):
-            if tile.num_rows < 2:
-                continue
             chunks = tile["chunk"].to_numpy()
             order = np.argsort(chunks, kind="stable")
-            ids, x = tile["id"].to_numpy()[order], units(tile["vector"])[order]
+            ids, x = tile["node"].to_numpy()[order], units(tile["vector"])[order]
+            if last is not None:
+                a, b = np.nonzero(last @ x[:NEIGHBOURS].T >= least)
+                yield pa.RecordBatch.from_arrays([pa.array(last_ids[a]), pa.array(ids[b])], ["a", "b"])
+            last_ids, last = ids[-NEIGHBOURS:], x[-NEIGHBOURS:]
             whole = tile["low"][0] == tile["high"][0]
             end = len(x) if whole else int((chunks == tile["low"][0].as_py()).sum())
             low = np.arange(len(x))
@@ -130,46 +140,60 @@ def _counts(least: float):
                 else:
                     linked &= chunks[at : at + 512, None] != chunks
                 found.append(linked @ copies)
-            yield pa.RecordBatch.from_arrays([tile["id"].combine_chunks(), pa.array(np.concatenate(found))], ["id", "links"])
+            yield pa.RecordBatch.from_arrays([tile["node"].combine_chunks(), pa.array(np.concatenate(found))], ["node", "links"])
 
     return task
 
 
+def _pass_links(distinct: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) between nodes whose vectors, all of one length, reach the cosine: enough of them to tell the groups."""
+    count = distinct.count()
+    draw = F.expr("pmod(xxhash64(vector, 'angles'), 1000000)")
+    sample = distinct.where(draw < min(1.0, SAMPLE_VECTORS / max(count, 1)) * 1_000_000).select("vector").toArrow()
+    bits, passes = bits_and_passes(units(sample["vector"]) if sample.num_rows else np.zeros((0, 1)), count, least)
+    kind = distinct.schema["vector"].dataType.simpleString()
+    hashed = distinct.select("node", "vector").mapInArrow(_hashed(bits, passes), f"codes array<long>, node long, vector {kind}")
+    dealt = hashed.select(F.explode("codes").alias("code"), "node", "vector", F.lit(1).alias("one")).withColumn("bucket", F.shiftright("code", ORDER_BITS))
+    return (
+        tiled(dealt, "bucket", "node", "one", TILE_VECTORS, few=True)
+        .repartitionByRange(math.ceil((count * passes + 1) / RUN_VECTORS), *TILE).sortWithinPartitions(*TILE, "code")
+        .mapInArrow(_links(least), "a long, b long")
+    )
+
+
 def vector_groups(table: DataFrame, least: float = 0.9, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """(id_column, n_links, component_id) of every row: vectors linked by a cosine of at least ``least``, directly or through others.
 
-    Equal vectors link with one another and are compared once.  Vectors without
-    a direction (see ``directed``) link with nothing.  An empty table gives an
-    empty result; other columns are not read.
+    Equal vectors link with one another and are compared once.  Only vectors of
+    the same length can link; those without a direction (see ``directed``) link
+    with nothing.  Every row counts, also where ids repeat or are null: the
+    component's id is the smallest one in reach, null if there is none.  An
+    empty table gives an empty result; other columns are not read.
     """
     checkpoint_dir(table.sparkSession)
-    prints = [F.xxhash64("vector").alias("print1"), F.xxhash64(F.lit(1), "vector").alias("print2")]
-    rows = directed(table, id_column, vector_column).select("id", "vector", *prints)
     same = ["print1", "print2"]
-    distinct = rows.groupBy(*same).agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector")).checkpoint()
-    count = distinct.count()
-    sample = distinct.where(F.expr("pmod(xxhash64(id, 'angles'), 1000000)") < min(1.0, SAMPLE_VECTORS / max(count, 1)) * 1_000_000).select("vector").toArrow()
-    bits, passes = bits_and_passes(units(sample["vector"]) if sample.num_rows else np.zeros((0, 1)), count, least)
-    hashed = distinct.select("id", "vector").mapInArrow(_hashed(bits, passes), f"buckets array<long>, id long, vector {distinct.schema['vector'].dataType.simpleString()}")
-    dealt = hashed.select(F.explode("buckets").alias("bucket"), "id", "vector", F.lit(1).alias("one"))
-    links = (
-        tiled(dealt, "bucket", "id", "one", TILE_VECTORS, few=True)
-        .repartition(math.ceil((count * passes + 1) / RUN_VECTORS), *TILE).sortWithinPartitions(*TILE)
-        .mapInArrow(_links(least), "a long, b long")
+    vector = F.when(has_direction(F.col(vector_column)), F.col(vector_column))
+    rows = table.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector")).select(
+        "id", "vector", *[F.when(F.col("vector").isNotNull(), F.xxhash64(F.lit(k), "vector")).alias(name) for k, name in enumerate(same)]
     )
-    groups = link_components(links).checkpoint()
-    members = groups.join(distinct.select(F.col("id").alias("node"), "vector", "copies"), "node").withColumn("one", F.lit(1))
-    tiles = tiled(members, "component", "node", "one", TILE_VECTORS).withColumnRenamed("node", "id")
+    distinct = rows.where("vector is not null").groupBy(*same).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector")).checkpoint()
+    distinct = distinct.withColumn("node", F.monotonically_increasing_id())
+    # One pass over the table for each length, of which there is one as a rule.
+    lengths = [row.length for row in distinct.select(F.size("vector").alias("length")).distinct().collect()]
+    links = [_pass_links(distinct.where(F.size("vector") == length), least) for length in lengths]
+    if not links:
+        return rows.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    groups = link_components(functools.reduce(DataFrame.unionByName, links)).checkpoint()
+    members = groups.join(distinct.select("node", "vector", "copies"), "node").withColumn("one", F.lit(1))
     linked = (
-        tiles.repartition(*TILE).sortWithinPartitions(*TILE).mapInArrow(_counts(least), "id long, links long")
-        .groupBy("id").agg(F.sum("links").alias("links"))
-    )
-    first = (
-        distinct.select(*same, "id", "copies").join(linked, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
-        .select(*same, (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component"))
+        tiled(members, "component", "node", "one", TILE_VECTORS).repartition(*TILE).sortWithinPartitions(*TILE)
+        .mapInArrow(_counts(least), "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
     )
-    found = rows.select("id", *same).join(first, same).select(F.col("id").alias("of"), "n_links", "component")
-    return (
-        table.select(F.col(id_column).cast("long").alias("id")).join(found, F.col("id") == F.col("of"), "left")
-        .select(F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+    named = distinct.select("node", "first", "copies", *same).join(linked, "node", "left").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least_ids = named.groupBy("component").agg(F.min("first").alias("component_id"))
+    found = named.join(least_ids, "component").select(*same, (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id")
+    alone = F.col("vector").isNull()
+    return rows.join(found, same, "left").select(
+        F.col("id").alias(id_column), F.when(alone, 0).otherwise(F.col("n_links")).cast("long").alias("n_links"),
+        F.when(alone, F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
     )

@@ -14,6 +14,7 @@ one has to fit into a task.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import math
 from collections.abc import Iterator
@@ -168,12 +169,24 @@ def _nearest(neighbours: int):
 def nearest_vectors(table: DataFrame, queries: DataFrame, neighbours: int = 5, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """(query_id, rank, id_column, score): the nearest rows of ``table`` found for each row of ``queries``, by cosine.
 
-    A query's own id is no neighbour of it.  Ties go to the smaller id.
-    Vectors without a direction (see ``directed``) take no part.  With fewer
-    rows than ``neighbours`` all are returned; other columns are not read.
+    A query's own id is no neighbour of it.  Ties go to the smaller id.  Only
+    vectors of the same length are compared; rows without an id or a direction
+    (see ``directed``) take no part.  Of rows that share an id one with the
+    greatest vector counts, in ``table`` as in ``queries``.  With fewer rows
+    than ``neighbours`` all are returned; other columns are not read.
     """
     checkpoint_dir(table.sparkSession)
-    rows = directed(table, id_column, vector_column)
+    rows, asked = (directed(t, id_column, vector_column).groupBy("id").agg(F.max("vector").alias("vector")) for t in (table, queries))
+    rows = rows.checkpoint()
+    lengths = [row.length for row in asked.select(F.size("vector").alias("length")).distinct().collect()]
+    found = [_nearest_of_length(*(t.where(F.size("vector") == length) for t in (rows, asked)), neighbours) for length in lengths]
+    if not any(found):
+        return table.sparkSession.createDataFrame([], f"query_id long, rank int, {id_column} long, score double")
+    return functools.reduce(DataFrame.unionByName, filter(None, found)).withColumnRenamed("id", id_column)
+
+
+def _nearest_of_length(rows: DataFrame, queries: DataFrame, neighbours: int) -> DataFrame | None:
+    """(query_id, rank, id, score) for (id, vector) tables with vectors of one length; None without rows."""
     count = rows.count()
     draw = F.expr("pmod(xxhash64(id, 'tree'), 1000000)")
     sample = rows.where(draw < min(1.0, FIT_VECTORS / max(count, 1)) * 1_000_000).orderBy("id").toArrow()
@@ -181,7 +194,7 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, neighbours: int = 5, i
     if not sample.num_rows:
         sample = rows.limit(1).toArrow()
     if not sample.num_rows:
-        return table.sparkSession.createDataFrame([], f"query_id long, rank int, {id_column} long, score double")
+        return None
     # Leaves hold about twice the root of all vectors, so their number and their size grow alike.
     leaf_size = max(LEAST_FITTED, math.ceil(2 * math.sqrt(count) * sample.num_rows / count))
     tree = fit_tree(units(sample["vector"]), leaf_size, neighbours)
@@ -193,7 +206,7 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, neighbours: int = 5, i
     held[sizes["leaf"].to_numpy()] = sizes["count"].to_numpy()
     chunks = F.broadcast(placed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / CHUNK_VECTORS).cast("int").alias("chunks")))
     kept = placed.join(chunks, "leaf").select("leaf", F.expr("cast(pmod(xxhash64(id), chunks) as int)").alias("chunk"), F.lit(0).alias("asks"), "id", "vector")
-    asked = directed(queries, id_column, vector_column).mapInArrow(_visit(tree, held, neighbours + 1), f"leaves array<long>, id long, vector {vector}")
+    asked = queries.mapInArrow(_visit(tree, held, neighbours + 1), f"leaves array<long>, id long, vector {vector}")
     asked = asked.select(F.explode("leaves").alias("leaf"), "id", "vector").join(chunks, "leaf").select(
         "leaf", F.explode(F.expr("sequence(0, chunks - 1)")).alias("chunk"), F.lit(1).alias("asks"), "id", "vector"
     )
@@ -202,4 +215,4 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, neighbours: int = 5, i
         .mapInArrow(_nearest(neighbours), "query_id long, id long, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= neighbours).select("query_id", "rank", F.col("id").alias(id_column), "score")
+    return found.withColumn("rank", rank).where(F.col("rank") <= neighbours).select("query_id", "rank", "id", "score")

@@ -4,21 +4,20 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def directed(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """(id, vector) of the rows that have a direction.
+def has_direction(vector: Column) -> Column:
+    """False for null vectors, those with null or non-finite components, and zero vectors."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
+    return vector.isNotNull() & F.coalesce(finite, F.lit(False))
+
 
-    Left out are null vectors, those with null or non-finite components, zero
-    vectors, and vectors of another length than most.
-    """
+def directed(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    """(id, vector) of the rows that have an id and a direction."""
     vector = F.col(vector_column)
-    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
-    rows = table.where(vector.isNotNull() & F.coalesce(finite, F.lit(False))).select(F.col(id_column).cast("long").alias("id"), vector.alias("vector"))
-    length = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return rows.where(F.size("vector") == (length.length if length else 0))
+    return table.where(F.col(id_column).isNotNull() & has_direction(vector)).select(F.col(id_column).cast("long").alias("id"), vector.alias("vector"))
 
 
 def units(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
