@@ -82,6 +82,19 @@ def test_mix_reaches_every_target_exactly(docs, rows, empty):
     assert mix(empty).count() == 0
 
 
+def test_mix_of_rows_without_or_with_shared_ids(spark):
+    rnd = random.Random(9)
+    rows = [(None, words(rnd, "xa", rnd.randint(1, 60)), None, "a", "") for _ in range(500)] + [(7, words(rnd, "xa", 30), None, "b", "") for _ in range(200)]
+    rows += [(None, "same text again", None, "c", "")] * 300 + [(8, "ba", None, "a", "")] * 2
+    got = mix(spark.createDataFrame(rows, SCHEMA)).selectExpr("row.source", "size", "target", "taken").collect()
+    taken, target = Counter(), {}
+    for r in got:
+        assert 0 <= r.taken <= 3 * r["size"]
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+    assert len(got) == len(rows) and abs(taken["a"] - target["a"]) <= 2 and abs(taken["b"] - target["b"]) <= 1 and abs(taken["c"] - target["c"]) <= 300
+
+
 def test_mixed_documents_hold_the_words_taken(docs):
     taken = {r.doc_id: r.taken for r in mix(docs).selectExpr("row.doc_id", "taken").collect() if r.taken}
     held = Counter()

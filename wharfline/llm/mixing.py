@@ -24,8 +24,11 @@ BROADCAST_SOURCES = 200_000
 
 def _keyed(docs: DataFrame, id_column: str, text_column: str, source_column: str) -> DataFrame:
     size = F.coalesce(F.regexp_count(F.col(text_column).cast("string"), F.lit(f"[^{SPACE}]+")), F.lit(0)).cast("long")
+    # Rows that share an id differ in their content; rows without one are spread by it.
+    content = F.xxhash64(text_column, source_column)
+    key = F.xxhash64(id_column, F.lit("mix"), F.when(F.col(id_column).isNull(), content))
     return docs.select(
-        F.struct(F.shiftrightunsigned(F.xxhash64(id_column, F.lit("mix")), 33).alias("k"), F.col(id_column).cast("string").alias("id")).alias("place"),
+        F.struct(F.shiftrightunsigned(key, 33).alias("k"), F.col(id_column).cast("string").alias("id"), content.alias("content")).alias("place"),
         size.alias("size"), F.col(source_column).cast("string").alias("source"), F.struct("*").alias("row"),
     )
 
@@ -78,9 +81,10 @@ def source_cuts(keyed: DataFrame, weights: tuple[float, ...], most_repeats: int)
     running = Window.partitionBy("source").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     cuts = (
         ranged.join(_small(cut_ranges), F.col("source").eqNullSafe(F.col("cut_source")) & (F.col("range") == F.col("cut_range")))
+        .groupBy("source", "place", "rest", "before").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("alike"))
         .withColumn("upto", F.col("before") + F.sum("size").over(running))
         .where("upto > rest")
-        .groupBy("source").agg(F.min(F.struct("place", (F.col("rest") - F.col("upto") + F.col("size")).alias("words"))).alias("cut"))
+        .groupBy("source").agg(F.min(F.struct("place", F.expr("(rest - upto + size) div alike").alias("words"))).alias("cut"))
         .select(F.col("source").alias("cut_source"), F.col("cut.place").alias("cut"), F.col("cut.words").alias("cut_words"))
     )
     return (
@@ -103,7 +107,9 @@ def mix(
     Sizes are counts of words, runs of anything but ASCII white space; the mix
     has as many words as all documents.  A null or blank text has size 0 and
     nothing is taken of it.  Rows without a source form a source of their own.
-    Rows that share an id are taken alike.  The same rows give the same mix.
+    Ids may be missing or repeat; rows that are equal in id, text and source
+    are taken alike, which may miss the budget by a word for each of them.
+    The same rows give the same mix.
     """
     keyed = _keyed(docs, id_column, text_column, source_column)
     cuts = source_cuts(keyed, weights, most_repeats)
