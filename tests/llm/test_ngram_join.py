@@ -71,6 +71,36 @@ def test_many_small_tiles_give_the_same_groups(spark, texts, monkeypatch):
     assert got == expected(texts, 4, 85)
 
 
+def test_pages_of_one_template_form_no_cluster(spark, monkeypatch):
+    rnd = random.Random(8)
+    template = [f"rahmen{k}" for k in range(240)]
+    pages = [(i, template + [f"y{rnd.randrange(10**8)}" for _ in range(180)]) for i in range(2000)]
+    twin = (5000, edited(rnd, pages[7][1], 2))
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in [*pages, twin]], "doc_id long, text string")
+    seen = []
+    whole = ngram_join.candidate_clusters
+    monkeypatch.setattr(ngram_join, "candidate_clusters", lambda *a: seen.append(whole(*a)) or seen[0])
+    monkeypatch.setattr(ngram_join, "TILE_SHINGLES", 100_000)
+    got = {r.doc_id: r.component_id for r in ngram_groups(df, 4, 85).collect()}
+    assert got == {i: i for i, _ in pages} | {5000: 7}
+    assert sorted(r.node for r in seen[0].collect()) == [7, 5000]
+
+
+def test_bitmaps_never_rule_out_a_link():
+    rnd = np.random.default_rng(3)
+    for n in (1, 7, 31, 33, 64, 65, 500, 3000):
+        base = rnd.integers(1, 2**63, n + 10, np.uint64)
+        sets = [np.unique(np.concatenate([base[: n - n // 20], rnd.integers(1, 2**63, k, np.uint64)])) for k in (0, n // 20, n // 12)]
+        sizes = np.array([len(s) for s in sets])
+        for a in range(3):
+            for b in range(a):
+                common = len(np.intersect1d(sets[a], sets[b]))
+                if 100 * common >= 85 * (sizes[a] + sizes[b] - common):
+                    pair = [a, b]
+                    bitmaps = [ngram_join.bitmap(sets[k]).tobytes() for k in pair]
+                    assert ngram_join.maybe_linked(sizes[pair], bitmaps, np.zeros(2, int), True, 85), (n, a, b)
+
+
 def test_pairs_at_the_threshold_share_a_key():
     rnd = np.random.default_rng(11)
     for percent in (80, 85):

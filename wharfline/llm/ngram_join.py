@@ -3,7 +3,10 @@
 1. Texts with equal sets are copies: the least id stands for all of them.
 2. Every set gets a few dozen keys, each a hash of a small part of it.  Two
    sets as similar as asked share a key (see ``set_keys``); sets that share
-   one are candidates, and chains of candidates form clusters.
+   one are candidates, and chains of candidates form clusters.  A page template
+   chains pages that share a key or two but don't link, so clusters too large
+   for one tile are taken apart: sets that share a key are compared by their
+   bitmaps alone, and only pairs that may link go on holding a cluster together.
 3. Each cluster's sets are compared in size-banded tiles.  Hashed bitmaps of
    the sets bound the overlap of a pair from above by counting bits; pairs that
    may reach the threshold are decided by intersecting the sorted sets.
@@ -33,6 +36,8 @@ from wharfline.operators.ordinal import checkpoint_dir
 CERTAINTY = 33
 #: Shingles in one task's tile.
 TILE_SHINGLES = 2_000_000
+#: The same for tiles of bitmaps, in which each set counts as SCREEN_SET shingles more: comparing grows with the square of the sets.
+SCREEN_SHINGLES, SCREEN_SET = 4_000_000, 400
 
 
 def _least_overlap(a: np.ndarray | int, b: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -117,6 +122,14 @@ def _describe(size: int, percent: int):
     return task
 
 
+def bitmap(values: np.ndarray, width: int | None = None) -> np.ndarray:
+    """Hashed bitmap of a set, in bytes. width: bits, a power of two; by default two to four for each element."""
+    width = width or 1 << max(6, int(2 * len(values) - 1).bit_length())
+    row = np.zeros(width, np.uint8)
+    row[values & np.uint64(width - 1)] = 1
+    return np.packbits(row)
+
+
 def linked_in_tile(sets: list[np.ndarray], chunks: np.ndarray, whole: bool, percent: int) -> list[tuple[int, int]]:
     """Links that keep together the members of a tile that link directly or through others of the tile.
 
@@ -139,9 +152,7 @@ def linked_in_tile(sets: list[np.ndarray], chunks: np.ndarray, whole: bool, perc
         width = 1 << max(6, int(2 * sizes[last - 1] - 1).bit_length())
         bits = np.zeros((last - first, width // 64), np.uint64)
         for i in range(first, last):
-            row = np.zeros(width, np.uint8)
-            row[sets[i] & np.uint64(width - 1)] = 1
-            bits[i - first] = np.packbits(row).view(np.uint64)
+            bits[i - first] = bitmap(sets[i], width).view(np.uint64)
         ones = np.bitwise_count(bits).sum(1, dtype=np.int64)
         for i in range(first, after):
             need = _least_overlap(sizes[i], sizes[i + 1 : last], percent)
@@ -182,6 +193,92 @@ def _compare(size: int, percent: int):
     return task
 
 
+def maybe_linked(sizes: np.ndarray, bitmaps: list[bytes], chunks: np.ndarray, whole: bool, percent: int) -> list[tuple[int, int]]:
+    """Links that keep together the members of a tile whose bitmaps don't rule out that they link.
+
+    whole: compare members of one chunk too.
+    """
+    bands = Bands(percent)
+    order = np.argsort(sizes, kind="stable")
+    sizes, chunks = sizes[order], chunks[order]
+    group = np.arange(len(sizes))
+    links = []
+    band = np.searchsorted(bands.edges, sizes, "right") - 1
+    for b in np.unique(band[sizes > 0]):
+        first, after, last = np.searchsorted(band, [b, b + 1, b + 2])
+        if last - first < 2:
+            continue
+        rows = [np.frombuffer(bitmaps[k], np.uint64) for k in order[first:last]]
+        width = min(map(len, rows))
+        # A wider bitmap folds into the one that the narrower width would have given.
+        bits = np.stack([np.bitwise_or.reduce(row.reshape(-1, width)) for row in rows])
+        spare = sizes[first:last] - np.bitwise_count(bits).sum(1, dtype=np.int64)
+        for i in range(first, after):
+            need = _least_overlap(sizes[i], sizes[i + 1 : last], percent)
+            open_ = (need <= sizes[i]) & (group[i + 1 : last] != group[i])
+            if not whole:
+                open_ &= chunks[i + 1 : last] != chunks[i]
+            rest = np.flatnonzero(open_) + i + 1
+            common = np.bitwise_count(bits[rest - first] & bits[i - first]).sum(1, dtype=np.int64)
+            rest = rest[np.minimum(spare[i - first], spare[rest - first]) + common >= need[rest - i - 1]]
+            if len(rest):
+                joined, at = np.unique(group[rest], return_index=True)
+                group[np.isin(group, joined)] = group[i]
+                links += [(int(order[i]), int(order[j])) for j in rest[at]]
+    return links
+
+
+def _bitmaps(size: int):
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = shingle_sets(batch.column("text"), size)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([bitmap(s).tobytes() for s in sets], pa.binary())],
+                ["id", "n", "bitmap"],
+            )
+
+    return task
+
+
+def _screen(percent: int):
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in runs(batches, TILE):
+            ids = tile.column("id").to_numpy()
+            links = maybe_linked(
+                tile.column("n").to_numpy(), tile.column("bitmap").to_pylist(), tile.column("chunk").to_numpy(), tile["low"][0] == tile["high"][0], percent
+            )
+            if links:
+                a, b = np.array(links).T
+                yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
+
+    return task
+
+
+def candidate_clusters(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(node, component): sets that may link, in clusters that hold all links.
+
+    sets: (id, n, keys); texts: (id, text).  Clusters of more than TILE_SHINGLES
+    are only held together by pairs whose bitmaps allow a link.
+    """
+    keys = sets.where("id is not null").select("id", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    clusters = link_components(keys.join(shared, "key").where("id != first").select("id", "first"), "id", "first")
+    crowded = (
+        clusters.join(sets.select(F.col("id").alias("node"), "n"), "node")
+        .groupBy("component").agg(F.sum("n").alias("weight")).where(F.col("weight") > TILE_SHINGLES).select("component").checkpoint()
+    )
+    if crowded.isEmpty():
+        return clusters
+    screened = clusters.join(crowded, "component").select(F.col("node").alias("id"))
+    bitmaps = screened.join(texts, "id").mapInArrow(_bitmaps(size), "id long, n long, bitmap binary").checkpoint()
+    sharing = keys.join(shared.select("key"), "key").join(bitmaps, "id").withColumn("weight", F.col("n") + SCREEN_SET)
+    links = (
+        tiled(sharing, "key", "id", "weight", SCREEN_SHINGLES, few=True).select(*TILE, "chunk", "id", "n", "bitmap")
+        .repartition(*TILE).sortWithinPartitions(*TILE).mapInArrow(_screen(percent), "a long, b long")
+    )
+    return clusters.join(crowded, "component", "left_anti").unionByName(link_components(links))
+
+
 def ngram_groups(docs: DataFrame, size: int, percent: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id_column, n_shingles, component_id) of every row: groups of texts linked directly or through others.
 
@@ -202,11 +299,8 @@ def ngram_groups(docs: DataFrame, size: int, percent: int, id_column: str = "doc
     copies = ["n", "print1", "print2"]
     sets = described.where("n > 0").groupBy(*copies).agg(F.min("id").alias("id"), F.first("keys").alias("keys")).checkpoint()
 
-    keys = sets.where("id is not null").select("id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    clusters = link_components(keys.join(shared, "key").where("id != first").select("id", "first"), "id", "first")
     members = tiled(
-        clusters.join(sets.select(F.col("id").alias("node"), "n"), "node"), "component", "node", "n", TILE_SHINGLES
+        candidate_clusters(sets, texts, size, percent).join(sets.select(F.col("id").alias("node"), "n"), "node"), "component", "node", "n", TILE_SHINGLES
     ).select(*TILE, "chunk", F.col("node").alias("id"))
     links = (
         members.join(texts, "id").repartition(*TILE).sortWithinPartitions(*TILE)
