@@ -230,8 +230,8 @@ def append_only_feed(entity: Entity, raw: DataFrame, after: Column, upto: Column
     )
 
 
-def audit_rows(raws: dict[str, DataFrame], start: int = 1, few: bool = False) -> DataFrame:
-    """One audit row per appended raw row.
+def audit_entries(raws: dict[str, DataFrame]) -> DataFrame:
+    """One audit row per appended raw row, still without its id.
 
     ``row_count`` is the size of the whole append (rows of one entity in one
     cycle), repeated on each of its rows; it is computed by a grouped count
@@ -251,10 +251,12 @@ def audit_rows(raws: dict[str, DataFrame], start: int = 1, few: bool = False) ->
                 F.col("load_row_number"),
             )
         )
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    numbered = with_ordinal(rows, ["ingestion_ts", "file_name", "load_row_number", "comments"], "ingestion_id", start, few)
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def audit_rows(raws: dict[str, DataFrame], start: int = 1, few: bool = False) -> DataFrame:
+    """The audit entries with ids start, start+1, ... in the order of load time, file and position. few: see ``with_ordinal``."""
+    numbered = with_ordinal(audit_entries(raws), ["ingestion_ts", "file_name", "load_row_number", "comments"], "ingestion_id", start, few)
     return numbered.select("ingestion_id", "file_name", "ingestion_ts", "row_count", "status", "comments")
 
 
