@@ -29,8 +29,9 @@ from wharfline.llm.batches import pieces
 from wharfline.llm.vectors import directed, units
 from wharfline.operators.ordinal import checkpoint_dir
 
-#: Vectors that the tree is fitted on at most, drawn by their id's hash, and queries that calibrate it.
-FIT_VECTORS, FIT_QUERIES = 20_000, 400
+#: Vectors that the tree is fitted on, drawn by their id's hash: the first number, or as many more as the leaves of a larger table
+#: need, up to the second, which 400 million vectors reach. Queries that calibrate the tree.
+FIT_VECTORS, MOST_FITTED, FIT_QUERIES = 20_000, 200_000, 400
 #: Most children of a node, and fewest sample vectors that a leaf is fitted on.
 BRANCHES, LEAST_FITTED = 8, 20
 #: Share of true neighbours that calibration asks for.
@@ -185,11 +186,16 @@ def nearest_vectors(table: DataFrame, queries: DataFrame, neighbours: int = 5, i
     return functools.reduce(DataFrame.unionByName, filter(None, found)).withColumnRenamed("id", id_column)
 
 
+def vectors_to_fit(count: int) -> int:
+    """Sample size for a table of ``count`` vectors: enough to fit leaves that hold about twice the root of ``count``."""
+    return max(FIT_VECTORS, min(MOST_FITTED, math.ceil(LEAST_FITTED / 2 * math.sqrt(count))))
+
+
 def _nearest_of_length(rows: DataFrame, queries: DataFrame, neighbours: int) -> DataFrame | None:
     """(query_id, rank, id, score) for (id, vector) tables with vectors of one length; None without rows."""
     count = rows.count()
     draw = F.expr("pmod(xxhash64(id, 'tree'), 1000000)")
-    sample = rows.where(draw < min(1.0, FIT_VECTORS / max(count, 1)) * 1_000_000).orderBy("id").toArrow()
+    sample = rows.where(draw < min(1.0, vectors_to_fit(count) / max(count, 1)) * 1_000_000).orderBy("id").toArrow()
     vector = rows.schema["vector"].dataType.simpleString()
     if not sample.num_rows:
         sample = rows.limit(1).toArrow()
