@@ -112,3 +112,14 @@ def test_packed_pieces_hold_the_ids_of_another_encoder(spark, folder, rows):
         mine = sorted((r.start, r.length, r.ids_crc32, r.doc_tokens) for r in pieces if r.doc_id == doc)
         assert sum(n for _, n, *_ in mine) == len(ids)
         assert all(crc32(ids[a : a + n].tobytes()) == check and total == len(ids) for a, n, check, total in mine)
+
+
+def test_personal_data_is_counted_by_the_patterns_alone(spark, folder, monkeypatch):
+    # Made-up spans: a pattern found the first, only the tagger the others.
+    found = [("email", 0, 9, True), ("email", 20, 35, False), ("phone", 40, 52, False)]
+    spans = spark.createDataFrame([(1, found)], "doc_id long, spans array<struct<kind: string, start: long, end: long, usual: boolean>>")
+    monkeypatch.setattr(jobs, "corpus_tagger", lambda docs: None)
+    monkeypatch.setattr(jobs, "personal_data", lambda docs, tagger: spans)
+    row = jobs.personal_data_spans(spark, folder).first()
+    assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == (1, 0, 0, 0)
+    assert row.spans == "email:0:9,email:20:35,phone:40:52"

@@ -90,7 +90,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in every document: how much of each kind, and where."""
+    """Personal data in every document: how much of each kind is in its usual notation, and where all of it stands."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
     found = personal_data(docs, corpus_tagger(docs))
 
@@ -99,7 +99,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select(
         "doc_id",
-        *[F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) as long) as n_{kind}") for kind in KINDS],
+        *[F.expr(f"cast(size(filter(spans, s -> s.usual and s.kind = '{kind}')) as long) as n_{kind}") for kind in KINDS],
         F.sha2(listed(F.filter("spans", lambda s: s["usual"])), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
     )
 
