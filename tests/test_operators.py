@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from wharfline.operators.changes import net_changes
 from wharfline.operators.components import connected_components, link_components
 from wharfline.operators.latest import latest_per_key
-from wharfline.operators.merge import merge_upsert
+from wharfline.operators.merge import merge_upsert, merged_rows
 from wharfline.operators.ordinal import with_ordinal
+from wharfline.plans.star import Star, star_report
 
 
 def test_ordinal_is_dense_and_ordered_for_any_partitioning(spark):
@@ -80,3 +81,20 @@ def test_a_chain_of_a_thousand_is_one_component(spark):
     links = spark.createDataFrame(list(zip(order, order[1:], strict=False)) + [(5, 5), (2000, 2001), (2001, 2000)], "a long, b long")
     got = {r.node: r.component for r in link_components(links).collect()}
     assert got == {n: 0 for n in range(1000)} | {2000: 2000, 2001: 2000}
+
+
+def test_merging_into_an_empty_table_looks_nothing_up(spark):
+    target = spark.createDataFrame([], "id long, k long, v string")
+    source = spark.createDataFrame([(3, "c"), (1, "a"), (None, "n")], "k long, v string")
+    rows = merged_rows(target, source, "k", ["v"], "id", [F.col("_new_k").asc_nulls_last()], few=True, target_empty=True)
+    assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.id, r.k, r.v) for r in rows.collect()) == [(1, 1, "a"), (2, 3, "c"), (3, None, "n")]
+
+
+def test_facts_are_not_shuffled_for_dates_priorities_and_segments(spark):
+    star = Star.empty(spark)
+    # Without known sizes, as for tables that were just computed.
+    fact = star.fact_order.checkpoint()
+    tables = [t.checkpoint() for t in (star.dim_date, star.dim_mkt, star.dim_priority)]
+    plan = star_report(Star(star.dim_customer, tables[0], tables[2], tables[1], fact))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
