@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from wharfline.operators.changes import net_changes
-from wharfline.operators.components import connected_components, link_components
+from wharfline.operators.components import LEAST_TASKS, connected_components, link_components
 from wharfline.operators.latest import latest_per_key
 from wharfline.operators.merge import merge_upsert, merged_rows
 from wharfline.operators.ordinal import with_ordinal
@@ -98,3 +98,16 @@ def test_facts_are_not_shuffled_for_dates_priorities_and_segments(spark):
     tables = [t.checkpoint() for t in (star.dim_date, star.dim_mkt, star.dim_priority)]
     plan = star_report(Star(star.dim_customer, tables[0], tables[2], tables[1], fact))._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
+
+
+def test_few_links_stay_in_few_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        found = link_components(spark.createDataFrame([(k, k + 1) for k in range(60)], "a long, b long").repartition(50))
+        # The members' labels, and with a shuffle of their own those of the first of each group.
+        assert found.rdd.getNumPartitions() == LEAST_TASKS + 50
+        assert {tuple(r) for r in found.collect()} == {(k, 0) for k in range(61)}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")

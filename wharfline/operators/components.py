@@ -9,7 +9,9 @@ its component.
 
 Each step is one grouped minimum (folded before the shuffle) and one join, so
 a record with very many neighbours is never gathered in one place, and
-adaptive execution can split it in the join.
+adaptive execution can split it in the join.  Steps are many and mostly small,
+and every task of a shuffle leaves files, so a step has as many tasks as its
+links need, however many partitions they came in.
 """
 
 from __future__ import annotations
@@ -17,7 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharfline.operators.ordinal import checkpoint_dir
+from wharfline.operators.ordinal import checkpoint_dir, shuffles_dropped
+
+
+#: Links for one task, and the tasks that any step may have.
+TASK_LINKS, LEAST_TASKS = 100_000, 8
 
 
 def _attach(pairs: DataFrame) -> DataFrame:
@@ -26,17 +32,18 @@ def _attach(pairs: DataFrame) -> DataFrame:
     return pairs.join(lows, "node").withColumn("low", F.least("low", "node"))
 
 
-def _larger_to_least(edges: DataFrame) -> DataFrame:
+def _larger_to_least(edges: DataFrame, tasks: int) -> DataFrame:
     both = edges.select("node", "near").unionAll(edges.select(F.col("near").alias("node"), F.col("node").alias("near")))
-    return _attach(both).where("near > node").select(F.col("near").alias("node"), F.col("low").alias("near")).distinct()
+    moved = _attach(both).where("near > node").select(F.col("near").alias("node"), F.col("low").alias("near"))
+    return moved.coalesce(tasks).distinct().coalesce(tasks)
 
 
-def _smaller_to_least(edges: DataFrame) -> DataFrame:
+def _smaller_to_least(edges: DataFrame, tasks: int) -> DataFrame:
     linked = _attach(edges)
     return (
         linked.where("near != low").select(F.col("near").alias("node"), F.col("low").alias("near"))
         .unionAll(linked.select("node", F.col("low").alias("near")))
-        .distinct()
+        .coalesce(tasks).distinct().coalesce(tasks)
     )
 
 
@@ -52,16 +59,18 @@ def link_components(links: DataFrame, left: str = "a", right: str = "b") -> Data
     """
     checkpoint_dir(links.sparkSession)
     a, b = F.col(left), F.col(right)
-    edges = (
-        links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("near")).distinct()
-        .checkpoint(eager=True)
-    )
-    state = _state(edges)
-    while state[0]:
-        edges = _smaller_to_least(_larger_to_least(edges)).checkpoint(eager=True)
-        before, state = state, _state(edges)
-        if state == before:
-            break
+    with shuffles_dropped(links.sparkSession):
+        edges = (
+            links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("near")).distinct()
+            .checkpoint(eager=True)
+        )
+        state = _state(edges)
+        while state[0]:
+            tasks = max(LEAST_TASKS, state[0] // TASK_LINKS)
+            edges = _smaller_to_least(_larger_to_least(edges.coalesce(tasks), tasks), tasks).checkpoint(eager=True)
+            before, state = state, _state(edges)
+            if state == before:
+                break
     labels = edges.select("node", F.col("near").alias("component"))
     return labels.unionAll(labels.select(F.col("component").alias("node"), "component").distinct())
 
