@@ -1,6 +1,14 @@
 """What steps leave on disk."""
 
-from wharfline.operators.ordinal import shuffles_dropped
+import os
+import tempfile
+from datetime import datetime
+
+from pyspark.sql import functions as F
+
+from wharfline.operators.ordinal import checkpoint_dir, scratch_dropped, shuffles_dropped, stored
+from wharfline.plans.store import Batch, WarehouseStore, together
+from wharfline.plans.star import DIM_MKT_SCHEMA
 
 
 def test_shuffle_files_go_with_their_step(spark):
@@ -11,3 +19,34 @@ def test_shuffle_files_go_with_their_step(spark):
             pass
         assert spark.conf.get(setting) == "true"
     assert spark.conf.get(setting) == before
+
+
+def scratch_tables(spark):
+    return {name for name in os.listdir(checkpoint_dir(spark).replace("file:", "")) if name.startswith("numbers-")}
+
+
+def test_scratch_tables_go_with_their_step(spark):
+    before = scratch_tables(spark)
+    kept = stored(spark.range(3), "numbers")
+    with scratch_dropped(spark):
+        inner = together(lambda: stored(spark.range(5), "numbers").count(), lambda: stored(spark.range(7), "numbers").count())
+        assert inner == [5, 7] and len(scratch_tables(spark) - before) == 3
+    assert kept.count() == 3 and len(scratch_tables(spark) - before) == 1
+
+
+def test_replaced_buckets_go_when_told(spark):
+    store = WarehouseStore(spark, tempfile.mkdtemp(prefix="wharfline-wh-"), buckets=4)
+
+    def load(keys):
+        batch = Batch(store)
+        batch.merge("dim_mkt", DIM_MKT_SCHEMA, keys.select(F.col("id").cast("string").alias("mkt_segment")), "mkt_segment", ["mkt_segment"], "mkt_sg_key", ["mkt_segment"])
+        batch.succeed([], datetime(2025, 1, 1))
+
+    load(spark.range(50))
+    earlier = store.keyed("dim_mkt", DIM_MKT_SCHEMA)
+    load(spark.range(50, 51))
+    assert earlier.count() == 50
+    store.drop_replaced()
+    left = {(batch, b) for batch in (1, 2) for b in range(4) if os.path.exists(f"{store.path('dim_mkt', batch)}/bucket={b}")}
+    assert left == {(batch, b) for b, batch in enumerate(store.positions["dim_mkt"].held)} and len(left) == 4
+    assert WarehouseStore(spark, store.root).keyed("dim_mkt", DIM_MKT_SCHEMA).count() == 51
